@@ -25,19 +25,23 @@ def _bucket_of(value: Column, bounds: Column, descending: bool) -> Column:
 
 
 def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols: list[str],
-                 descending: bool = False, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                 descending: bool = False, buckets: int = DEFAULT_BUCKETS, small_groups: bool = True) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` in ``order_col`` order within each group.
 
     ``df`` must hold one row per (group, order value); the result adds
     ``cum_<col>`` for each summed column. Ties in ``order_col`` must already be
     collapsed, so the running sum at a value counts every row up to and
     including it.
+
+    With ``small_groups`` (a handful of models or scores) the per-group bucket
+    bounds and offsets are broadcast; with many groups (sellers) they are
+    joined by a shuffle on the group key instead.
     """
     probs = [i / buckets for i in range(1, buckets)]
+    hint = F.broadcast if small_groups else (lambda d: d)
     bounds = df.groupBy(*group_cols).agg(
         F.percentile_approx(order_col, probs, 10000).alias("_bounds"))
-    # One small row per group; the number of groups is a handful of models or scores.
-    with_b = (df.join(F.broadcast(bounds), group_cols, "left") if group_cols
+    with_b = (df.join(hint(bounds), group_cols, "left") if group_cols
               else df.crossJoin(F.broadcast(bounds)))
     with_b = with_b.withColumn("_bucket", _bucket_of(F.col(order_col), F.col("_bounds"), descending)).drop("_bounds")
     totals = with_b.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
@@ -45,7 +49,7 @@ def running_sums(df: DataFrame, group_cols: list[str], order_col: str, sum_cols:
     offsets = totals.select(*group_cols, "_bucket", *[
         F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
     # groups x buckets rows: bounded by the bucket count for a fixed set of groups.
-    joined = with_b.join(F.broadcast(offsets), [*group_cols, "_bucket"], "left")
+    joined = with_b.join(hint(offsets), [*group_cols, "_bucket"], "left")
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     w_in = (Window.partitionBy(*group_cols, "_bucket").orderBy(order)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -96,7 +100,8 @@ def linear_quantiles(df: DataFrame, group_cols: list[str], value_col: str, probs
         qpos.select(*group_cols, F.concat(F.col("q"), F.lit("_hi")).alias("rank_id"),
                     F.ceil("pos").alias("k")))
     vals = values_at_ranks(df, group_cols, value_col, ranks, buckets)
-    wide = vals.groupBy(*group_cols).pivot("rank_id").agg(F.first("value"))
+    ids = [f"{name}_{side}" for name in probs for side in ("lo", "hi")]
+    wide = vals.groupBy(*group_cols).pivot("rank_id", ids).agg(F.first("value"))
     out = counts.join(wide, group_cols, "left")
     exprs = []
     for name, p in probs.items():

@@ -40,9 +40,13 @@ def work_dir(spark: SparkSession) -> str:
     Only a local-mode session without either gets a fresh folder of its own,
     which is then registered as the checkpoint folder.
     """
+    sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
+        return path.rstrip("/")
+    path = sc.getCheckpointDir()
     if path:
         return path.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
@@ -56,3 +60,14 @@ def work_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the work folder for one run of one job."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def checkpoint(spark: SparkSession, df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used at stage boundaries of multi-pass jobs, so later passes neither
+    recompute the upstream joins nor re-plan an ever-growing query tree, and a
+    lost executor only recomputes from the stored partitions.
+    """
+    work_dir(spark)
+    return df.checkpoint(eager=True)
