@@ -11,6 +11,7 @@ broadcast, and each document is normalised within its own window partition.
 
 from __future__ import annotations
 
+import functools
 import math
 import os
 import unicodedata
@@ -18,6 +19,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ALPHABET = "a-záàâãéèêíïóôõöúçñ"
 DOC_KEYS = ("review_id", "order_id")
@@ -35,12 +37,20 @@ def portuguese_stopwords() -> tuple[str, ...]:
     return tuple(dict.fromkeys(words + list(EXTRA_STOPWORDS)))
 
 
-@F.pandas_udf("string")
-def nfc(s: pd.Series) -> pd.Series:
-    """Unicode NFC composition (decomposed accents become single characters)."""
+def _compose(s: pd.Series) -> pd.Series:
     return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else None)
 
 
+@functools.lru_cache(maxsize=1)
+def _nfc_udf():
+    return F.pandas_udf(_compose, T.StringType())
+
+
+def nfc(text: Column) -> Column:
+    """Unicode NFC composition (decomposed accents become single characters), in Arrow batches."""
+    return _nfc_udf()(text)
+
+
 def clean_tokens(text: Column, stopwords: tuple[str, ...]) -> Column:
     letters = F.regexp_replace(F.lower(nfc(text)), f"[^{ALPHABET}]", " ")
     tokens = F.split(letters, " ")
