@@ -101,3 +101,31 @@ def feature_importances(model, names: tuple[str, ...], k: int = 15, spark=None)
     total = sum(vals) or 1.0
     pairs = sorted(((n, v / total) for n, v in zip(names, vals)), key=lambda t: (-t[1], t[0]))[:k]
     return spark.createDataFrame([(i + 1, n, float(v)) for i, (n, v) in enumerate(pairs)], schema)
+
+
+def recommendation_evidence(m: DataFrame, scored: DataFrame, importance: DataFrame, delta_days: float = 5.0,
+                            seller_floor: float = 3.5) -> DataFrame:
+    """One row of evidence behind the recommendations: late lift, same-state gap, worst-seller share,
+    the model's top-20% capture, its three strongest drivers, and how many delivered orders each
+    action rule touches (more than ``delta_days`` late; seller average below ``seller_floor``)."""
+    from orderlens.operators import evaluation as ev
+    from orderlens.operators import reports as rp
+
+    lift = rp.late_lift(m).select("neg_pct_late", "neg_pct_on_time", "lift")
+    gap = rp.same_state_gap(m).select("same_neg_pct", "cross_neg_pct", "neg_pct_gap")
+    share = rp.worst_seller_share(m).select(F.col("share").alias("worst_seller_share"))
+    cap = ev.capture_rate(scored).agg(F.max("capture").alias("capture_top20"))
+    top = importance.orderBy("rank").limit(3).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "feature"))), lambda s: s["feature"]),
+                     ", ").alias("top_drivers"))
+    d = rp.delivered(m)
+    sellers = (rp.reviewed(m).where(F.col("seller_id").isNotNull()).groupBy("seller_id")
+               .agg(F.avg("review_score").alias("_avg")).where(F.col("_avg") < seller_floor))
+    actions = d.agg(F.count_if(F.col("delivery_delta_days") > delta_days).alias("orders_late_over_threshold"))
+    at_risk = d.join(sellers.select("seller_id"), "seller_id", "left_semi").agg(
+        F.count(F.lit(1)).alias("orders_with_low_rated_seller"))
+    # Each part is a one-row aggregate.
+    out = lift
+    for part in (gap, share, cap, top, actions, at_risk):
+        out = out.crossJoin(part)
+    return out
