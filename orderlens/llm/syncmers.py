@@ -6,8 +6,9 @@ same anchors wherever it stands, and any stretch of ``2k - s - 1`` characters ha
 The fingerprint keeps the smallest hashes of the distinct anchors, a fixed-size sample
 from which the likeness of two texts is estimated.
 
-Null counts as an empty text. A text shorter than ``k`` is its own single anchor; an
-empty text has an empty fingerprint, alike only to another empty one. Equal texts have
+Null counts as an empty text. Texts of under 80 characters have shorter anchors, or few
+would be left after a small edit; one too short even for those is its own anchor. An empty
+text has an empty fingerprint, alike only to another empty one. Equal texts have
 equal fingerprints. Other columns are left alone, whatever their names.
 """
 
@@ -25,6 +26,9 @@ from orderlens.llm.text_arrays import code_points, groups_of_texts, mix
 #: Characters of an anchor, characters of the inner substrings, and anchors kept in a fingerprint.
 K, S, KEPT = 16, 6, 128
 
+#: Texts below this many characters have anchors of ``SHORT_K`` characters, chosen by substrings of ``SHORT_S``.
+SHORT, SHORT_K, SHORT_S = 80, 6, 3
+
 
 def _runs_hashed(codes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` values, built from runs of doubling length."""
@@ -54,9 +58,9 @@ def _smallest(values: np.ndarray, window: int) -> np.ndarray:
 
 def closed_syncmers(codes: np.ndarray, k: int = K, s: int = S) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the closed syncmers in an array of code points."""
-    inner = _runs_hashed(codes, s)
-    if len(codes) < k:
+    if len(codes) < k or not k:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    inner = _runs_hashed(codes, s)
     least = _smallest(inner, k - s + 1)
     at = np.flatnonzero((inner[:len(least)] == least) | (inner[k - s:] == least))
     return at, _runs_hashed(codes, k)[at]
@@ -70,12 +74,12 @@ def fingerprints(texts: list[str], k: int = K, s: int = S, kept: int = KEPT) ->
         at, hashes = closed_syncmers(codes, k, s)
         first, last = np.searchsorted(at, bounds[:-1]), np.searchsorted(at, np.maximum(bounds[1:] - k + 1, 0))
         hashes = (hashes >> np.uint64(32)).astype(np.uint32)
-        for text, low, high in zip(group, first, last):
-            own = np.unique(hashes[low:high])[:kept]
-            if text and not len(own):
-                own = np.array([np.bitwise_xor.reduce(mix(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-                                                          + (np.arange(len(text), dtype=np.uint64) << np.uint64(32))))
-                                >> np.uint64(32)], np.uint32)
+        for begin, end, low, high in zip(bounds, bounds[1:], first, last):
+            own = hashes[low:high]
+            if end - begin < SHORT:
+                size = min(SHORT_K, end - begin)
+                own = (closed_syncmers(codes[begin:end], size, min(SHORT_S, size))[1] >> np.uint64(32)).astype(np.uint32)
+            own = np.unique(own)[:kept]
             out.append(base64.b64encode(own.astype("<u4").tobytes()).decode())
     return out
 
