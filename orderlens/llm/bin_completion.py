@@ -83,16 +83,32 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[Pattern]:
     return plan
 
 
+def fewest_bins(counts: np.ndarray, capacity: int) -> int:
+    """A number of bins that no plan can go below.
+
+    For each smallest length considered: pieces over half a bin need one each, and what
+    the shorter ones exceed the room beside them needs more.
+    """
+    sizes, most = np.arange(len(counts)), 0
+    lengths = counts * sizes
+    half = capacity // 2
+    for least in range(half + 1):
+        alone, large = int(counts[capacity - least + 1:].sum()), slice(half + 1, capacity - least + 1)
+        beside = int(counts[large].sum()) * capacity - int(lengths[large].sum())
+        over = int(lengths[least:half + 1].sum()) - beside
+        most = max(most, alone + int(counts[large].sum()) + max(0, ceil(over / capacity)))
+    return most
+
+
 def pack_lengths(counts: np.ndarray, capacity: int, branches: int = 20_000) -> list[Pattern]:
     """Patterns that hold every piece; ``counts[n]`` is the number of pieces of length n.
 
-    The search stops at the lower bound (all pieces' length over the capacity), or after
-    ``branches`` fillings; the best plan found by then is returned.
+    The search stops at the lower bound, or after ``branches`` fillings; the best plan found by then is returned.
     """
     counts = np.asarray(counts, np.int64)
     sizes = np.arange(len(counts))
     best = best_fit(counts, capacity)
-    fewest, bound = sum(p.times for p in best), ceil(int(counts @ sizes) / capacity)
+    fewest, bound = sum(p.times for p in best), fewest_bins(counts, capacity)
     # Each entry: the fillings still to try at that depth, the pieces left before it, and the bins used so far.
     plan: list[Pattern] = []
     stack = [(_fillings(counts, capacity), counts, 0)] if fewest > bound else []
