@@ -105,7 +105,7 @@ def build_master_table_sql(spark: SparkSession, data_dir: str, view: str = "mast
     from orderlens.sources.timestamps import MILESTONE_PATTERN
 
     def ts(c: str) -> str:
-        return f"CASE WHEN {c} RLIKE '{MILESTONE_PATTERN}' THEN try_cast({c} AS TIMESTAMP_NTZ) END"
+        return f"CASE WHEN {c} RLIKE r'{MILESTONE_PATTERN}' THEN try_cast({c} AS TIMESTAMP_NTZ) END"
 
     flags = ("is_late", "same_state", "product_category_name")
     sql = MASTER_ORDERS_SPARK_SQL.format(

@@ -66,9 +66,9 @@ def state_scorecard(spark, data_dir):
     return rp.state_scorecard(_m(spark, data_dir))
 
 
-def state_map_points(spark, data_dir):
+def state_map_points(spark, data_dir, coordinates):
     """The state scorecard placed on the map with the built-in state-capital coordinates."""
-    return rp.state_map_points(rp.state_scorecard(_m(spark, data_dir)), rp.state_lookup(spark))
+    return rp.state_map_points(rp.state_scorecard(_m(spark, data_dir)), rp.state_lookup(spark, coordinates))
 
 
 def same_state_performance(spark, data_dir):

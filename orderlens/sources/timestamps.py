@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.sources.tables import MILESTONES
 
-MILESTONE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+MILESTONE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_milestone(c: Column | str) -> Column:

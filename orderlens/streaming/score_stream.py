@@ -1,8 +1,8 @@
 """Streaming risk scoring of the request feed.
 
-The feed is read as a file stream. Repeated deliveries (identical rows) are
-dropped with a watermark on ``received_at`` that covers the feed's lateness,
-and each micro-batch is scored with the same transform as the batch job.
+The feed is read as a file stream, and each micro-batch is scored with the same
+transform as the batch job. Scoring keeps no state, so a request is scored however
+late it comes; repeated deliveries give equal rows, which reading counts once.
 
 * ``start_scoring`` writes each micro-batch with ``foreachBatch`` into its own
   folder ``batch=<id>``: a batch replayed after a failure overwrites its own
@@ -31,10 +31,11 @@ SCORED_COLUMNS = ("request_id", "order_index", "error", "risk_probability", "ris
 def request_stream(spark: SparkSession, data_dir: str, table: str = "score_requests",
                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The request files of ``data_dir`` as a stream, in arrival order."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    # The pattern matches single files as well as tables stored as folders of part files.
+    return reader.parquet(f"{data_dir}/{table}*.parquet")
 
 
 def deduplicated(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -56,8 +57,8 @@ def scored_stream(stream: DataFrame, predict: sc.Predictor) -> DataFrame:
 def start_scoring(spark: SparkSession, data_dir: str, predict: sc.Predictor, out_dir: str, checkpoint_dir: str,
                   available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start (or resume from ``checkpoint_dir``) the scoring stream into ``out_dir``."""
-    scored = scored_stream(deduplicated(request_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)),
-                           predict)
+    stream = request_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+    scored = sc.score_requests(sc.parse_envelopes(stream, dedupe=False), predict)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
@@ -68,7 +69,7 @@ def start_scoring(spark: SparkSession, data_dir: str, predict: sc.Predictor, out
 
 
 def read_scored(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The stream's results; an order scored in two batches (a late repeat) is kept once."""
+    """The stream's results; an order that was delivered twice is kept once."""
     return spark.read.parquet(out_dir).dropDuplicates(["request_id", "order_index"]).select(*SCORED_COLUMNS)
 
 

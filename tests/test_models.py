@@ -131,7 +131,7 @@ def test_clean_text_rule(spark):
     df = spark.createDataFrame([("r", "o", 1, "Não recebi o produto!!! Entrega 10 dias ATRASADA"),
                                 ("s", "o", 1, "Na\u0303o recebi o PRODUTO!!!\r\n Entrega 10 dias ATRASADA \U0001F600")],
                                "review_id string, order_id string, review_score int, review_comment_message string")
-    got = [r.clean_text for r in tx.clean_review_text(df).collect()]
+    got = [r.clean_text for r in tx.clean_review_text(df, tx.portuguese_stopwords(("recebi", "produto"))).collect()]
     assert got == ["entrega dias atrasada", "entrega dias atrasada"]
 
 
