@@ -52,12 +52,12 @@ def write_master(m: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer.parquet(path)
 
 
-def read_master(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a stored master table back with the declared types."""
+def read_master(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
+    """Read a stored master table back with the declared types, from one folder or several."""
     if fmt == "csv":
         return (spark.read.schema(MASTER_SCHEMA).option("header", True).option("escape", '"')
                 .option("multiLine", True).csv(path))
-    return spark.read.schema(MASTER_SCHEMA).parquet(path)
+    return spark.read.schema(MASTER_SCHEMA).parquet(*([path] if isinstance(path, str) else path))
 
 
 def export_fingerprint(data_dir: str, names: tuple[str, ...]) -> str:
@@ -77,9 +77,12 @@ def stored_table_path(spark: SparkSession, kind: str, data_dir: str, names: tupl
     return os.path.join(work_dir(spark), f"{kind}-{export_fingerprint(data_dir, names)}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can reach."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a Spark write finished at ``path`` (its _SUCCESS marker exists)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    return p.getFileSystem(conf).exists(p)
+    return exists(spark, path + "/_SUCCESS")
