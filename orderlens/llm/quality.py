@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.text_arrays import code_points, groups_of_texts, split_words
 
+#: Partitions of the sample: each sends its part of the gradient, as large as the model, in every step of the fit.
+FIT_PARTITIONS = 4
+
 #: Hashed word features, steps of each structure statistic, labelled rows a class, and the model's rank.
 WORD_FEATURES, STEPS, ROWS_PER_CLASS, RANK = 4096, 16, 8_000, 4
 
@@ -97,6 +100,8 @@ def fit_quality(sample: DataFrame, seed: int = 5) -> QualityModel:
         _, columns, values = features([text], np.array([size]))
         return SparseVector(FEATURES, columns, values)
 
+    # In a fixed order, so that a rerun sums the same parts.
+    sample = sample.repartition(FIT_PARTITIONS, "text").sortWithinPartitions("text", "label")
     rows = sample.select(vector("text", "size").alias("features"), F.col("label").cast("double").alias("label")).cache()
     model = FMClassifier(factorSize=RANK, maxIter=80, stepSize=0.1, regParam=1e-4, initStd=0.05, seed=seed).fit(rows)
     rows.unpersist()
