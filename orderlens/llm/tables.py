@@ -10,6 +10,9 @@ from orderlens.session import scratch_path
 #: A group is large if it holds more than this share of all rows, so at most 1,000 groups are.
 LARGE_SHARE = 1000
 
+#: Bits of the filter that sorts out rows before a join; as bitmaps of 4 KB they take 8 MB at most.
+FILTER_BITS = 1 << 26
+
 
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and return a scan of it.
@@ -51,6 +54,22 @@ def attach_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str
             .unionByName(rows.join(F.broadcast(large.select(*keys)), keys, "left_anti").join(small, keys)))
 
 
+def likely_members(spark: SparkSession, rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``members``, and a few others; for use before a join that would shuffle all rows.
+
+    Each key of ``members`` sets one bit of a filter of fixed size, which is broadcast.
+    The more keys there are, the more other rows pass: 1 % for 700,000 keys, most for 100 million.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    set_bits = members.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
+    bitmaps = stored(spark, set_bits.repartition("bucket").groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")),
+                     "key-filter")
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(bitmaps["bits"], (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    is_set = F.getbit(byte, (bit % 8).cast("int")) == 1
+    return rows.join(F.broadcast(bitmaps), (F.bitmap_bucket_number(place) == bitmaps["bucket"]) & is_set, "left_semi")
+
+
 def keep_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids``, one for each id, and all rows without an id."""
     kept = docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_semi").dropDuplicates(["doc_id"])

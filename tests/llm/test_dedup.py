@@ -10,6 +10,7 @@ import pytest
 
 from orderlens.llm import exact_dedup, near_dedup
 from orderlens.llm.components import connected_components
+from orderlens.llm.tables import likely_members
 
 WORDS = [a + b for a in ("ta", "ko", "mi", "re", "su", "lo", "ne", "vi") for b in ("na", "rt", "li", "sk", "om", "ex", "du", "pa")]
 
@@ -90,6 +91,15 @@ def test_near_classes_match_brute_force(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(union_find(ids, links).values()))
 
 
+def test_filter_before_a_join_loses_no_member(spark):
+    rows = spark.range(-20_000, 20_000).withColumnRenamed("id", "doc_id")
+    members = rows.filter("doc_id % 7 = 0")
+    passed = {r.doc_id for r in likely_members(spark, rows, members, "doc_id").collect()}
+    wanted = {i for i in range(-20_000, 20_000) if i % 7 == 0}
+    assert wanted <= passed and len(passed - wanted) < 100
+    assert likely_members(spark, rows, members.filter("false"), "doc_id").count() == 0
+
+
 def test_signatures_estimate_weighted_similarity():
     texts = [" ".join(prose(1, 400)), " ".join(edited(prose(1, 400), 2, 16))]
     units, bounds, _ = near_dedup.shingle_units(texts)
