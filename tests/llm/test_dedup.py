@@ -91,6 +91,16 @@ def test_near_classes_match_brute_force(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(union_find(ids, links).values()))
 
 
+def test_similar_members_of_a_template_family_are_linked(spark, documents):
+    """Texts from one template lie just under the limit to each other, and pairs of them just over it."""
+    template, texts = prose(1, 385), {}
+    for i in range(120):
+        common = prose(1000 + i // 2, 16) if i < 80 else []
+        texts[i] = " ".join(template + common + prose(2000 + i, 58 - len(common)))
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(spark, documents(list(texts.items()))).collect()}
+    assert found == {i: i - i % 2 if i < 80 else i for i in texts}
+
+
 def test_filter_before_a_join_loses_no_member(spark):
     rows = spark.range(-20_000, 20_000).withColumnRenamed("id", "doc_id")
     members = rows.filter("doc_id % 7 = 0")
