@@ -2,10 +2,9 @@
 
 Lengths are whole numbers up to the capacity, so any number of pieces is described by how
 many there are of each length, and a plan by patterns and how often each is used. The
-search completes bins: it fills the bin around the largest piece left, tries undominated
-fillings first (one piece that fits exactly, then exact pairs and triples, then the
-tightest), and repeats a filling as often as pieces last. Branches that waste more than
-the best plan so far are cut. The best-fit plan is the first incumbent.
+search completes bins: it fills the bin around the largest piece left, tries all undominated
+fillings of any number of pieces (least waste first, then fewest pieces), and repeats a
+filling as often as pieces last. Branches that waste more than the best plan so far are cut. The best-fit plan is the first incumbent.
 """
 
 from __future__ import annotations
@@ -38,30 +37,61 @@ def _tightest(counts: np.ndarray, room: int) -> tuple[int, ...]:
     return tuple(out)
 
 
-def completions(counts: np.ndarray, room: int, most: int = 3) -> Iterator[tuple[int, ...]]:
-    """Up to ``most`` fillings of the room; one that uses it up comes before any that doesn't."""
+def completions(counts: np.ndarray, room: int, waste: int) -> Iterator[tuple[int, ...] | None]:
+    """All undominated fillings that leave at most ``waste`` of the room: fullest first, then those of fewest pieces.
+
+    A filling is dominated if a piece left over could take the place of some of its own, or
+    be added. None stands for each one passed over, so that the caller can bound the effort.
+    """
     if room == 0 or counts[room]:
         yield (room,) if room else ()
         return
-    found = 0
-    present = np.flatnonzero(counts[:room])[::-1]
-    pairs = present[(2 * present >= room) & (counts[room - present] >= np.where(2 * present == room, 2, 1))]
-    for length in pairs[:most].tolist():
-        yield length, room - length
-        found += 1
-    for length in present[:64].tolist() if not found else ():
-        rest = room - length
-        second = np.flatnonzero(counts[:min(rest, length + 1)])[::-1]
-        second = second[2 * second >= rest]
-        for other in second[counts[rest - second] > 0][:1].tolist():
-            triple = (length, other, rest - other)
-            if all(counts[x] >= triple.count(x) for x in triple):
-                yield triple
-                found += 1
-        if found >= most:
-            return
+    left = counts[:room + 1].tolist()
+    present = [n for n in range(room, 0, -1) if left[n]]
+    # For each number of pieces, the totals they can have if no length runs out, as bits.
+    totals, inside = [1], (1 << room + 1) - 1
+    for total in range(room, max(0, room - waste) - 1, -1):
+        for pieces in range(total // present[-1] + 1 if present else 1):
+            if pieces == len(totals):
+                sums = 0
+                for n in present:
+                    sums |= totals[-1] << n
+                totals.append(sums & inside)
+            if totals[pieces] >> total & 1:
+                for filling in _exact(left, present, totals, total, pieces, 0):
+                    yield None if filling is None or _dominated(left, filling, room - total) else filling
+
+
+def _exact(left: list[int], present: list[int], totals: list[int], total: int, pieces: int,
+           start: int) -> Iterator[tuple[int, ...] | None]:
+    """Fillings of exactly ``pieces`` pieces and that total, from ``present[start]`` down; None for a dead end."""
+    if not pieces:
+        yield ()
+        return
+    found = False
+    for at in range(start, len(present)):
+        length = present[at]
+        if length * pieces < total:
+            break
+        if length <= total and left[length] and totals[pieces - 1] >> (total - length) & 1:
+            found = True
+            left[length] -= 1
+            for more in _exact(left, present, totals, total - length, pieces - 1, at):
+                left[length] += 1
+                yield None if more is None else (length, *more)
+                left[length] -= 1
+            left[length] += 1
     if not found:
-        yield _tightest(counts, room)
+        yield None
+
+
+def _dominated(left: list[int], filling: tuple[int, ...], waste: int) -> bool:
+    sums, several = 1, 0
+    for i, length in enumerate(filling):
+        several |= (several | sum(1 << n for n in set(filling[:i]))) << length
+        sums |= sums << length
+    spare = sum(1 << n for n in range(1, len(left)) if left[n] > filling.count(n))
+    return bool(several & spare) or any(sums << more & spare for more in range(1, waste + 1))
 
 
 def _apply(counts: np.ndarray, lengths: tuple[int, ...]) -> tuple[Pattern, np.ndarray]:
@@ -111,15 +141,17 @@ def pack_lengths(counts: np.ndarray, capacity: int, branches: int = 20_000) -> l
     fewest, bound = sum(p.times for p in best), fewest_bins(counts, capacity)
     # Each entry: the fillings still to try at that depth, the pieces left before it, and the bins used so far.
     plan: list[Pattern] = []
-    stack = [(_fillings(counts, capacity), counts, 0)] if fewest > bound else []
+    stack = [(_fillings(counts, capacity, fewest - 1), counts, 0)] if fewest > bound else []
     while stack and fewest > bound and branches > 0:
         fillings, left, used = stack[-1]
-        lengths = next(fillings, None)
+        lengths = next(fillings, ())
         del plan[len(stack) - 1:]
-        if lengths is None:
+        if lengths == ():
             stack.pop()
             continue
         branches -= 1
+        if not lengths:
+            continue
         pattern, after = _apply(left, lengths)
         used += pattern.times
         plan.append(pattern)
@@ -127,14 +159,16 @@ def pack_lengths(counts: np.ndarray, capacity: int, branches: int = 20_000) -> l
         if used + ceil(remaining / capacity) >= fewest:
             continue
         if remaining:
-            stack.append((_fillings(after, capacity), after, used))
+            stack.append((_fillings(after, capacity, fewest - 1 - used), after, used))
         else:
             best, fewest = list(plan), used
     return best
 
 
-def _fillings(counts: np.ndarray, capacity: int) -> Iterator[tuple[int, ...]]:
+def _fillings(counts: np.ndarray, capacity: int, bins: int) -> Iterator[tuple[int, ...] | None]:
+    """Fillings of the bin around the largest piece that waste no more than ``bins`` bins for all pieces allow."""
     largest = _largest(counts, capacity)
     rest = counts.copy()
     rest[largest] -= 1
-    return ((largest, *more) for more in completions(rest, capacity - largest))
+    waste = bins * capacity - int(counts @ np.arange(len(counts)))
+    return (None if more is None else (largest, *more) for more in completions(rest, capacity - largest, waste))

@@ -86,6 +86,12 @@ def test_search_beats_best_fit():
     assert sum(p.times for p in pack_lengths(counts, 10)) == 3
 
 
+def test_search_fills_bins_with_many_pieces():
+    counts = np.zeros(1025, int)
+    counts[208], counts[204] = 1000, 4000  # 208 + 4 x 204 = 1024
+    assert sum(p.times for p in pack_lengths(counts, 1024)) == 1000
+
+
 def test_packing_round_trip(spark, documents):
     rng = random.Random(4)
     texts = [" ".join(rng.choices(("some", "wörds", "don't", "12", "\n\n", "日本", "<|endoftext|>", "x²"), k=rng.randint(0, 300))) for _ in range(60)]
