@@ -7,7 +7,8 @@ The fingerprint keeps the smallest hashes of the distinct anchors, a fixed-size
 from which the likeness of two texts is estimated.
 
 Null counts as an empty text. Texts of under 80 characters have shorter anchors, or few
-would be left after a small edit; one too short even for those is its own anchor. An empty
+would be left after a small edit; one too short even for those is its own anchor. Longer
+texts have a smaller sample of short anchors too, for comparison with short texts. An empty
 text has an empty fingerprint, alike only to another empty one. Equal texts have
 equal fingerprints. Other columns are left alone, whatever their names.
 """
@@ -29,6 +30,9 @@ K, S, KEPT = 16, 6, 128
 #: Texts below this many characters have anchors of ``SHORT_K`` characters, chosen by substrings of ``SHORT_S``.
 SHORT, SHORT_K, SHORT_S = 80, 6, 3
 
+#: Short anchors kept for longer texts, and the mark before them.
+SHORT_KEPT, MARK = 64, "."
+
 
 def _runs_hashed(codes: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of ``size`` values, built from runs of doubling length."""
@@ -66,33 +70,44 @@ def closed_syncmers(codes: np.ndarray, k: int = K, s: int = S) -> tuple[np.ndarr
     return at, _runs_hashed(codes, k)[at]
 
 
+def _sample(hashes: np.ndarray, kept: int) -> str:
+    """The smallest distinct hashes in order, as base64 text."""
+    own = np.unique((hashes >> np.uint64(32)).astype(np.uint32))[:kept]
+    return base64.b64encode(own.astype("<u4").tobytes()).decode()
+
+
 def fingerprints(texts: list[str], k: int = K, s: int = S, kept: int = KEPT) -> list[str]:
-    """The fingerprint of each text: its smallest anchor hashes in order, as base64 text."""
+    """The fingerprint of each text: its smallest anchor hashes; those of short anchors follow a mark in longer texts."""
     out = []
     for group in groups_of_texts(texts):
         codes, bounds = code_points(group)
-        at, hashes = closed_syncmers(codes, k, s)
-        first, last = np.searchsorted(at, bounds[:-1]), np.searchsorted(at, np.maximum(bounds[1:] - k + 1, 0))
-        hashes = (hashes >> np.uint64(32)).astype(np.uint32)
-        for begin, end, low, high in zip(bounds, bounds[1:], first, last):
-            own = hashes[low:high]
-            if end - begin < SHORT:
-                size = min(SHORT_K, end - begin)
-                own = (closed_syncmers(codes[begin:end], size, min(SHORT_S, size))[1] >> np.uint64(32)).astype(np.uint32)
-            own = np.unique(own)[:kept]
-            out.append(base64.b64encode(own.astype("<u4").tobytes()).decode())
+        anchors = []
+        for size, inner in ((k, s), (SHORT_K, SHORT_S)):
+            at, hashes = closed_syncmers(codes, size, inner)
+            first, last = np.searchsorted(at, bounds[:-1]), np.searchsorted(at, np.maximum(bounds[1:] - size + 1, 0))
+            anchors.append([hashes[low:high] for low, high in zip(first, last)])
+        for begin, end, long, short in zip(bounds, bounds[1:], *anchors):
+            if end - begin >= SHORT:
+                out.append(_sample(long, kept) + MARK + _sample(short, SHORT_KEPT))
+            elif end - begin >= SHORT_K:
+                out.append(_sample(short, kept))
+            else:
+                out.append(_sample(closed_syncmers(codes[begin:end], end - begin, min(SHORT_S, end - begin))[1], kept))
     return out
 
 
 def likeness(one: str, other: str, kept: int = KEPT) -> float:
-    """Estimated share of common anchors (0 to 1); exact while both texts have at most ``kept``."""
+    """Estimated share of common anchors (0 to 1); exact while both texts have at most as many as are kept."""
     if one == other:
         return 1.0
-    a, b = (np.frombuffer(base64.b64decode(x), "<u4") for x in (one, other))
+    if (MARK in one) != (MARK in other):
+        kept = min(kept, SHORT_KEPT)
+        one, other = (x.rpartition(MARK)[2] for x in (one, other))
+    a, b = (np.frombuffer(base64.b64decode(x.partition(MARK)[0]), "<u4") for x in (one, other))
     both = np.sort(np.concatenate((a, b)))
     repeated = np.append(both[1:] == both[:-1], False)
     distinct = np.flatnonzero(~np.append(False, repeated[:-1]))[:kept]
-    return float(repeated[distinct].sum() / len(distinct))
+    return float(repeated[distinct].sum() / max(1, len(distinct)))
 
 
 def fingerprint(text: Column | str) -> Column:

@@ -49,6 +49,13 @@ def test_fingerprint_likeness(spark):
     assert got[0] == 1 and 0.45 < got[1] < 0.75 and got[2] < 0.05 and got[3] == 1 and got[4] == 0 and 0.3 < got[5] < 1
 
 
+def test_likeness_of_a_short_and_a_longer_text():
+    text = sentence(random.Random(8), 60)
+    for length, least in ((79, 0.6), (60, 0.4)):
+        one, other, unrelated = syncmers.fingerprints([text[:100], text[:length], text[150:150 + length]])
+        assert least < syncmers.likeness(one, other) < 1 and syncmers.likeness(one, unrelated) < 0.2
+
+
 @pytest.fixture(scope="module")
 def toxic_rows():
     """Made-up texts; three invented words stand for insults."""
