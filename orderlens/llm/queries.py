@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import exact_dedup, language_id, mixing, near_dedup, packing, quality, toxicity, warc
+from orderlens.llm import exact_dedup, language_id, main_text, mixing, near_dedup, packing, quality, toxicity, warc
 from orderlens.llm.labelled import fold, labelled_sample, text_size
 
 #: Classifiers learn from all folds but the first of five; language labels from all but the third of four.
@@ -82,3 +82,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = warc.write_archives(spark, table(spark, data_dir, "pages"))
     return warc.read_archives(archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and comments, and its length."""
+    return table(spark, data_dir, "pages").select("page_id", "url", main_text.main_texts("html").alias("text")).withColumn(
+        "n_chars", F.length("text").cast("long"))
