@@ -11,7 +11,7 @@ from orderlens.operators import master as mo
 from orderlens.plans import master_job
 from orderlens.sources.timestamps import milestone_quarantine, parse_timestamps
 
-from conftest import assert_same
+from comparison import assert_same
 
 
 @pytest.mark.parametrize("name, sql", [

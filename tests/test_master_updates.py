@@ -9,7 +9,7 @@ from orderlens.plans.master_updates import merge_batch, read_merged
 from orderlens.session import scratch_path
 from orderlens.sources.tables import load_tables
 
-from conftest import rows_of
+from comparison import rows_of
 
 
 def part(tables, number, parts=2):

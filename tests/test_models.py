@@ -11,7 +11,7 @@ from orderlens.operators import text as tx
 from orderlens.operators.smote import smote
 from orderlens.plans import feature_jobs, scoring_jobs, text_jobs
 
-from conftest import assert_same
+from comparison import assert_same
 
 
 def _scored(spark, labels, probs):

@@ -9,7 +9,7 @@ from orderlens.operators import profiling as pf
 from orderlens.operators import reports as rp
 from orderlens.plans import report_jobs
 
-from conftest import assert_same
+from comparison import assert_same
 
 REPORTS = ["kpi_overview", "summary_stats", "monthly_trend", "monthly_series", "score_distribution",
            "delivery_by_score", "delivery_box_stats", "late_lift", "lateness_buckets", "top_states",
