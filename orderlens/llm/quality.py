@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.text_arrays import code_points, groups_of_texts, split_words
 
+#: Texts are scored in groups of about this many characters, which bounds a task's memory.
+GROUP_CHARS = 1 << 17
+
 #: Partitions of the sample: each sends its part of the gradient, as large as the model, in every step of the fit.
 FIT_PARTITIONS = 4
 
@@ -111,7 +114,7 @@ def fit_quality(sample: DataFrame, seed: int = 5) -> QualityModel:
 def quality_scores(model: QualityModel, texts: list[str], sizes: np.ndarray) -> np.ndarray:
     """The probability that each text is good."""
     out, done = [], 0
-    for group in groups_of_texts(texts):
+    for group in groups_of_texts(texts, GROUP_CHARS):
         row, column, value = features(group, sizes[done:done + len(group)])
         done += len(group)
         first = np.searchsorted(row, np.arange(len(group)))
