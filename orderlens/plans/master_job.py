@@ -10,28 +10,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import master as mo
-from orderlens.sources.master_store import is_complete, read_master, stored_table_path, write_master
+from orderlens.session import scratch_path
+from orderlens.sources.master_store import add_version, last_version, read_master, stored_table_path
 from orderlens.sources.tables import RAW_TABLES, load_tables, read_table
 from orderlens.sources.timestamps import milestone_quarantine, parse_timestamps
 
-_STORED: dict[str, str] = {}
+#: The version of the master table in use, by the folder that holds its versions.
+_IN_USE: dict[str, str] = {}
 
 
 def stored_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master table of ``data_dir``, built and stored on first use, then read back typed."""
-    path = stored_table_path(spark, "master", data_dir, RAW_TABLES)
-    if _STORED.get(data_dir) != path and not is_complete(spark, path):
-        write_master(mo.build_master(load_tables(spark, data_dir)), path)
-    _STORED[data_dir] = path
-    return read_master(spark, path)
+    """The master table of ``data_dir``, built and stored on first use, then read back typed.
 
+    A session stays with the version it met first until it builds one itself, so its reports agree.
+    """
+    root = stored_table_path(spark, "master", data_dir, RAW_TABLES)
+    if root not in _IN_USE:
+        _IN_USE[root] = last_version(spark, root) or add_version(spark, mo.build_master(load_tables(spark, data_dir)), root)
+    return read_master(spark, _IN_USE[root])
 
-def build_master_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Build the master table, replace the stored copy and return it read back with its types."""
-    path = out_path or stored_table_path(spark, "master", data_dir, RAW_TABLES)
-    write_master(mo.build_master(load_tables(spark, data_dir)), path)
-    _STORED[data_dir] = path
-    return read_master(spark, path)
+
+def build_master_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the master table, store it as the newest version below ``root`` and return it read back with its types."""
+    root = root or stored_table_path(spark, "master", data_dir, RAW_TABLES)
+    _IN_USE[root] = add_version(spark, mo.build_master(load_tables(spark, data_dir)), root)
+    return read_master(spark, _IN_USE[root])
 
 
 MASTER_ORDERS_SPARK_SQL = """
@@ -118,8 +121,12 @@ def build_master_table_sql(spark: SparkSession, data_dir: str, view: str = "mast
     return spark.table(view)
 
 
-def parse_order_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """market_orders with the five milestones parsed (bad text to null)."""
+def parse_order_timestamps(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """market_orders with the five milestones parsed (bad text to null).
+
+    The texts that failed to parse are written to ``quarantine_path``, by default a new folder of the work folder.
+    """
+    order_timestamp_quarantine(spark, data_dir).write.parquet(quarantine_path or scratch_path(spark, "milestone-quarantine"))
     return parse_timestamps(read_table(spark, data_dir, "market_orders"))
 
 

@@ -155,10 +155,12 @@ def milestone_null_counts(spark, data_dir):
 
 
 def column_profile(spark, data_dir, names: tuple[str, ...] = RAW_TABLES):
-    """The column profile of every raw table, one table per profile pass, unioned."""
+    """The column profile of every raw table, one table per profile pass, unioned; prints three sample rows of each."""
     out = None
     for n in names:
-        p = pf.column_profile(read_table(spark, data_dir, n), n)
+        table = read_table(spark, data_dir, n)
+        pf.sample_rows(table).show(vertical=True)
+        p = pf.column_profile(table, n)
         out = p if out is None else out.unionByName(p)
     return out
 

@@ -1,6 +1,6 @@
 """Storing and reading the master table.
 
-The master table is written once per export as Parquet and read back with its
+The master table is written as Parquet, a new version for each build, and read back with its
 declared types, so reports, features and models read a columnar, pruned scan
 instead of re-running the nine-table join.
 """
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -44,12 +46,11 @@ MASTER_SCHEMA = T.StructType([
 
 
 def write_master(m: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace any previous master table at ``path``."""
-    writer = m.write.mode("overwrite")
+    """Write a master table to a new folder; one that exists is never replaced."""
     if fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        m.write.option("header", True).option("escape", '"').csv(path)
     else:
-        writer.parquet(path)
+        m.write.parquet(path)
 
 
 def read_master(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
@@ -60,21 +61,47 @@ def read_master(spark: SparkSession, path: str | list[str], fmt: str = "parquet"
     return spark.read.schema(MASTER_SCHEMA).parquet(*([path] if isinstance(path, str) else path))
 
 
-def export_fingerprint(data_dir: str, names: tuple[str, ...]) -> str:
-    """A key for one export: its folder and each input's size and modification time."""
-    h = hashlib.sha1(os.path.abspath(data_dir).encode())
+def export_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    """A key for one export: its folder and each input's size, number of files and modification time.
+
+    These come from the file system that Spark reads the folder with, so that changes of remote exports count too.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder = jvm.org.apache.hadoop.fs.Path(data_dir)
+    system = folder.getFileSystem(conf)
+    h = hashlib.sha1(system.makeQualified(folder).toString().encode())
     for n in names:
-        p = os.path.join(data_dir, f"{n}.parquet")
-        try:
-            st = os.stat(p)
-            h.update(f"{n}:{st.st_size}:{st.st_mtime_ns}".encode())
-        except OSError:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{n}.parquet")
+        if system.exists(path):
+            held = system.getContentSummary(path)
+            h.update(f"{n}:{held.getLength()}:{held.getFileCount()}:{system.getFileStatus(path).getModificationTime()}".encode())
+        else:
             h.update(f"{n}:absent".encode())
     return h.hexdigest()[:16]
 
 
 def stored_table_path(spark: SparkSession, kind: str, data_dir: str, names: tuple[str, ...]) -> str:
-    return os.path.join(work_dir(spark), f"{kind}-{export_fingerprint(data_dir, names)}")
+    return os.path.join(work_dir(spark), f"{kind}-{export_fingerprint(spark, data_dir, names)}")
+
+
+def add_version(spark: SparkSession, m: DataFrame, root: str) -> str:
+    """Write a master table to a new folder below ``root``, then enter it in the list of versions.
+
+    A report that reads an earlier version goes on undisturbed, and none meets a half-written one.
+    """
+    path = f"{root}/{uuid.uuid4().hex}"
+    write_master(m, path)
+    entry = (datetime.now(timezone.utc).isoformat(), path)
+    spark.createDataFrame([entry], "saved_at string, path string").coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    return path
+
+
+def last_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the last version below ``root``, or None."""
+    if not exists(spark, f"{root}/versions"):
+        return None
+    last = spark.read.schema("saved_at string, path string").parquet(f"{root}/versions").orderBy("saved_at", ascending=False).first()
+    return last and last["path"]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -82,7 +109,3 @@ def exists(spark: SparkSession, path: str) -> bool:
     found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
-
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write finished at ``path`` (its _SUCCESS marker exists)."""
-    return exists(spark, path + "/_SUCCESS")

@@ -15,6 +15,9 @@ BODIES = [
     ('{"is_late": -15.0, "a": 1e3, "b": "x\\"1", "c": null, "d": true}', [{"is_late": "-15.0", "a": "1e3", "b": 'x"1', "c": None, "d": "true"}]),
     ('{"is_late": 1} xyz', None), ('{"a": 1}, {"b": 2}', None), ("", None), ("[1, 2]", None), ('{"orders": "all"}', None),
     ('{"orders": [{"is_late": 1.50}, 3, {"b": "q"}]}', [{"is_late": "1.50"}, None, {"b": "q"}]), ("{}", [{}]),
+    ('{"is_late": 1, "x": "5", "is_late": 2.0}', [{"x": "5", "is_late": "2.0"}]),
+    ('{"a": {"b": 1e3, "c": "7"}, "d": [1.50, "2"]}', [{"a": '{"b":1e3,"c":"7"}', "d": '[1.50,"2"]'}]),
+    ('{"orders": [{"a": {"b": 1}, "a": 3}]}', [{"a": "3"}]),
 ]
 
 
