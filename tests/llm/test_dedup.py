@@ -52,9 +52,15 @@ def test_exact_groups_match_brute_force(spark, documents):
         assert row.text_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
 
 
+def test_different_texts_under_one_id_all_stay(spark, documents):
+    docs = documents([(1, "a"), (1, "b"), (1, "b"), (0, "b"), (None, "a")])
+    kept = exact_dedup.drop_copies(spark, docs)
+    assert sorted((r.doc_id or -1, r.text) for r in kept.collect()) == [(-1, "a"), (1, "a"), (1, "b")]
+
+
 def test_overfull_buckets_are_split(spark, documents):
     docs = documents([(i, f"text {i}") for i in range(400)])
-    index = exact_dedup.build_index(spark, exact_dedup.entries(docs), bucket_entries=50)
+    index, _ = exact_dedup.build_index(spark, exact_dedup.entries(docs), bucket_entries=50)
     held = [r["count"] for r in index.groupBy("bucket").count().collect()]
     assert sum(held) == 400 and len(held) >= 8 and max(held) <= 50
 
