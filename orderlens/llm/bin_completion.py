@@ -4,7 +4,9 @@ Lengths are whole numbers up to the capacity, so any number of pieces is describ
 many there are of each length, and a plan by patterns and how often each is used. The
 search completes bins: it fills the bin around the largest piece left, tries all undominated
 fillings of any number of pieces (least waste first, then fewest pieces), and repeats a
-filling as often as pieces last. Branches that waste more than the best plan so far are cut. The best-fit plan is the first incumbent.
+filling as often as pieces last. Only if that ends above the lower bound, a second search also
+uses fillings once and goes on with others. Branches that waste more than the best plan so far
+are cut. The best-fit plan is the first incumbent.
 """
 
 from __future__ import annotations
@@ -16,6 +18,10 @@ from typing import NamedTuple
 import numpy as np
 
 
+#: Fillings tried before the search ends.
+BRANCHES = 20_000
+
+
 class Pattern(NamedTuple):
     times: int
     lengths: tuple[int, ...]
@@ -130,39 +136,62 @@ def fewest_bins(counts: np.ndarray, capacity: int) -> int:
     return most
 
 
-def pack_lengths(counts: np.ndarray, capacity: int, branches: int = 20_000) -> list[Pattern]:
+def pack_lengths(counts: np.ndarray, capacity: int, branches: int = BRANCHES) -> list[Pattern]:
     """Patterns that hold every piece; ``counts[n]`` is the number of pieces of length n.
 
     The search stops at the lower bound, or after ``branches`` fillings; the best plan found by then is returned.
     """
     counts = np.asarray(counts, np.int64)
-    sizes = np.arange(len(counts))
     best = best_fit(counts, capacity)
-    fewest, bound = sum(p.times for p in best), fewest_bins(counts, capacity)
-    # Each entry: the fillings still to try at that depth, the pieces left before it, and the bins used so far.
+    bound = fewest_bins(counts, capacity)
+    for once in (False, True):
+        best, branches = _search(counts, capacity, best, bound, branches, once)
+    return best
+
+
+def _search(counts: np.ndarray, capacity: int, best: list[Pattern], bound: int, branches: int,
+            once: bool) -> tuple[list[Pattern], int]:
+    """The best plan found and the branches left; ``once`` also tries each filling a single time."""
+    sizes, fewest = np.arange(len(counts)), sum(p.times for p in best)
+    # Each entry: the steps still to try at that depth, the pieces left before it, and the bins used so far.
     plan: list[Pattern] = []
-    stack = [(_fillings(counts, capacity, fewest - 1), counts, 0)] if fewest > bound else []
+    stack = [(_steps(counts, capacity, fewest - 1, once), counts, 0)] if fewest > bound else []
     while stack and fewest > bound and branches > 0:
-        fillings, left, used = stack[-1]
-        lengths = next(fillings, ())
+        steps, left, used = stack[-1]
         del plan[len(stack) - 1:]
-        if lengths == ():
+        try:
+            pattern = next(steps)
+        except StopIteration:
             stack.pop()
             continue
         branches -= 1
-        if not lengths:
+        if pattern is None:
             continue
-        pattern, after = _apply(left, lengths)
+        after = left.copy()
+        for length in pattern.lengths:
+            after[length] -= pattern.times
         used += pattern.times
         plan.append(pattern)
         remaining = int(after @ sizes)
         if used + ceil(remaining / capacity) >= fewest:
             continue
         if remaining:
-            stack.append((_fillings(after, capacity, fewest - 1 - used), after, used))
+            stack.append((_steps(after, capacity, fewest - 1 - used, once), after, used))
         else:
             best, fewest = list(plan), used
-    return best
+    return best, branches
+
+
+def _steps(counts: np.ndarray, capacity: int, bins: int, once: bool) -> Iterator[Pattern | None]:
+    """Each filling as often as pieces last, and then a single time if ``once`` is set."""
+    for lengths in _fillings(counts, capacity, bins):
+        if lengths is None:
+            yield None
+            continue
+        pattern, _ = _apply(counts, lengths)
+        yield pattern
+        if once and pattern.times > 1:
+            yield Pattern(1, lengths)
 
 
 def _fillings(counts: np.ndarray, capacity: int, bins: int) -> Iterator[tuple[int, ...] | None]:

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.bin_completion import Pattern, pack_lengths
+from orderlens.llm.bin_completion import BRANCHES, Pattern, pack_lengths
 from orderlens.llm.tables import stored
 
 SEQUENCE_TOKENS, END_MARK = 1024, 2
@@ -112,11 +112,12 @@ def places(plan: list[Pattern], tokens: int) -> list[tuple[np.ndarray, np.ndarra
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None,
-                   tokens: int = SEQUENCE_TOKENS) -> DataFrame:
+                   tokens: int = SEQUENCE_TOKENS, branches: int = BRANCHES) -> DataFrame:
     """(doc_id, piece, start, length, ids, sequence_id, offset) of every piece, as few sequences as the search finds.
 
     ``ids`` are little-endian 32-bit numbers. ``vocabulary`` names a file of byte-level
     ranks, by default the 50k one in the folder ``TOKENIZER_DIR`` names; every executor needs it.
+    After ``branches`` steps the search returns the best plan found so far.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = stored(spark, tokenised_pieces(docs, vocabulary, tokens), "token-pieces")
@@ -124,7 +125,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, vocabulary: str | None
     counts = np.zeros(tokens + 1, np.int64)
     for row in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect():
         counts[row["length"]] = row["n"]
-    runs = places(pack_lengths(counts, tokens), tokens)
+    runs = places(pack_lengths(counts, tokens, branches), tokens)
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:

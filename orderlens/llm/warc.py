@@ -39,8 +39,29 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 PAGE_ID = "urn:page:"
 
 
+class Fields:
+    """Header lines by name, whose case doesn't matter; a line that begins with white space continues the one before."""
+
+    def __init__(self, lines: list[str]):
+        self.values: dict[str, str] = {}
+        name = ""
+        for line in filter(None, lines):
+            if line[0] in " \t" and name:
+                self.values[name] += " " + line.strip()
+            else:
+                name, _, value = line.partition(":")
+                name = name.strip().lower()
+                self.values[name] = value.strip()
+
+    def get(self, name: str, default: str | None = None) -> str | None:
+        return self.values.get(name.lower(), default)
+
+    def __getitem__(self, name: str) -> str:
+        return self.values[name.lower()]
+
+
 class Record(NamedTuple):
-    headers: dict[str, str]
+    headers: Fields
     block: bytes
 
 
@@ -114,7 +135,7 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
         lines = member.up_to(b"\r\n\r\n").decode().split("\r\n")
         if not lines[0].startswith("WARC/"):
             raise ValueError("a record does not begin with its version")
-        headers = dict(line.split(": ", 1) for line in lines[1:] if line)
+        headers = Fields(lines[1:])
         block = member.take(int(headers["Content-Length"]))
         if member.take(4) != b"\r\n\r\n" or member.more() and member.ready:
             raise ValueError("a record is longer than its Content-Length")
@@ -133,7 +154,7 @@ def page_of(record: Record) -> dict:
     stated = headers["WARC-Payload-Digest"].removeprefix("sha1:")
     if not revisit and digest(payload) != stated:
         raise ValueError(f"the payload of {headers['WARC-Record-ID']} does not match its digest")
-    fields = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
+    fields = Fields(http.decode("latin-1").split("\r\n")[1:])
     number = {name: headers.get(name, "").strip("<>").removeprefix(PAGE_ID) for name in ("WARC-Record-ID", "WARC-Refers-To")}
     return {"page_id": int(number["WARC-Record-ID"]) if number["WARC-Record-ID"] else None,
             "url": headers.get("WARC-Target-URI"), "payload": None if revisit else payload,
@@ -205,7 +226,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     if pages:
                         yield _frame(pages)
 
-    return archives.select("path").repartition("path").mapInPandas(
+    # A task for each archive, and at least one.
+    return archives.select("path").repartition(max(1, archives.count())).mapInPandas(
         read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 

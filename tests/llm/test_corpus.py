@@ -1,6 +1,7 @@
 """Mixing, chat formatting, packing, archives and the corpus pipeline."""
 from __future__ import annotations
 
+import gzip
 import io
 import os
 import random
@@ -92,6 +93,11 @@ def test_search_fills_bins_with_many_pieces():
     assert sum(p.times for p in pack_lengths(counts, 1024)) == 1000
 
 
+def test_search_uses_a_filling_less_often_than_it_could():
+    counts = np.bincount([16, 16, 12, 12, 12, 10, 10, 10, 10, 3, 3, 3], minlength=31)
+    assert sum(p.times for p in pack_lengths(counts, 30)) == 4
+
+
 def test_packing_round_trip(spark, documents):
     rng = random.Random(4)
     texts = [" ".join(rng.choices(("some", "wörds", "don't", "12", "\n\n", "日本", "<|endoftext|>", "x²"), k=rng.randint(0, 300))) for _ in range(60)]
@@ -135,6 +141,15 @@ def test_archive_round_trip(spark):
     assert warc.read_archives(warc.write_archives(spark, pages.filter("false"))).count() == 0
 
 
+def test_header_names_of_other_writers():
+    """The record is made up for the test."""
+    block = b"HTTP/1.1 200 OK\r\ncontent-length:1\r\n\r\nx"
+    head = f"WARC/1.0\r\nwarc-type:response\r\nWARC-Record-Id: <urn:page:7>\r\nWarc-Payload-Digest:sha1:{warc.digest(b'x')}\r\n"
+    record = gzip.compress(f"{head}WARC-Target-URI: http://a\r\n /b\r\nContent-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    page = warc.page_of(next(warc.read_records(io.BytesIO(record))))
+    assert (page["page_id"], page["record_type"], page["payload"], page["url"]) == (7, "response", b"x", "http://a /b")
+
+
 def test_damaged_archives_are_refused():
     """The damage is made up for the test."""
     good = warc.page_record(1, "u", "<p>text</p>", None) + warc.page_record(2, "u", "more", 1)
