@@ -293,9 +293,9 @@ class FittedPreprocessing:
 
         meta = {"medians": self.medians, "levels": self.levels,
                 "scaler": {k: list(v) for k, v in self.scaler.items()}, "names": list(self.names)}
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(
             path + "/meta")
-        self.encodings.write.mode("overwrite").parquet(path + "/encodings")
+        self.encodings.write.parquet(path + "/encodings")
 
     @classmethod
     def load(cls, spark, path: str) -> "FittedPreprocessing":

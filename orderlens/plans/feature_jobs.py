@@ -8,15 +8,16 @@ with the ordered feature names.
 
 from __future__ import annotations
 
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import features as fe
 from orderlens.plans.master_job import stored_master
-from orderlens.session import checkpoint, work_dir
-from orderlens.sources.tables import read_table
+from orderlens.session import checkpoint, scratch_path
+from orderlens.sources.master_store import add_version, stored_table_path
+from orderlens.sources.tables import RAW_TABLES, read_table
 
 
 def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,16 +61,13 @@ def seller_features_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_totals_path(spark: SparkSession, data_dir: str) -> str:
-    from orderlens.sources.master_store import stored_table_path
-    from orderlens.sources.tables import RAW_TABLES
-
     return stored_table_path(spark, "seller-totals", data_dir, RAW_TABLES)
 
 
 def seller_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leak-free seller history per labelled order; final per-seller totals are stored for scoring."""
     feats, totals = fe.seller_features_as_of(labelled_rows(spark, data_dir))
-    totals.write.mode("overwrite").parquet(seller_totals_path(spark, data_dir))
+    add_version(spark, totals, seller_totals_path(spark, data_dir))
     return feats
 
 
@@ -120,9 +118,6 @@ def feature_inputs(spark: SparkSession, data_dir: str):
 
 
 def preprocessing_path(spark: SparkSession, data_dir: str) -> str:
-    from orderlens.sources.master_store import stored_table_path
-    from orderlens.sources.tables import RAW_TABLES
-
     return stored_table_path(spark, "preprocessing", data_dir, RAW_TABLES)
 
 
@@ -132,10 +127,10 @@ def build_feature_matrix(spark: SparkSession, data_dir: str):
     base = checkpoint(spark, fe.with_split(fe.base_features(rows, feats), sp))
     prep = fe.fit_preprocessing(base.where(F.col("split") == "train"))
     fm = prep.transform(base).select("order_id", "split", "is_negative_review", "features")
-    prep.save(spark, preprocessing_path(spark, data_dir))
-    totals.write.mode("overwrite").parquet(seller_totals_path(spark, data_dir))
-    path = os.path.join(work_dir(spark), f"feature-matrix-{os.path.basename(preprocessing_path(spark, data_dir))}")
-    fm.write.mode("overwrite").parquet(path)
+    prep.save(spark, f"{preprocessing_path(spark, data_dir)}/{uuid.uuid4().hex}")
+    add_version(spark, totals, seller_totals_path(spark, data_dir))
+    path = scratch_path(spark, "feature-matrix")
+    fm.write.parquet(path)
     return spark.read.parquet(path), prep
 
 

@@ -85,7 +85,7 @@ def stored_table_path(spark: SparkSession, kind: str, data_dir: str, names: tupl
 
 
 def add_version(spark: SparkSession, m: DataFrame, root: str) -> str:
-    """Write a master table to a new folder below ``root``, then enter it in the list of versions.
+    """Write a table to a new folder below ``root``, then enter it in the list of versions.
 
     A report that reads an earlier version goes on undisturbed, and none meets a half-written one.
     """
