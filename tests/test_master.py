@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.core import round_half_away, title_case
 from orderlens.operators import master as mo
 from orderlens.plans import master_job
+from orderlens.sources.tables import load_tables
 from orderlens.sources.timestamps import milestone_quarantine, parse_timestamps
 
 from comparison import assert_same
@@ -102,3 +103,17 @@ def test_calendar(spark):
                                "order_purchase_timestamp timestamp_ntz")
     got = [(r.purchase_dayofweek, r.is_weekend) for r in mo.calendar_features(df).collect()]
     assert got == [(0, 0), (5, 1), (None, 0)]
+
+
+def test_review_texts_are_shuffled_once(spark, small_dir, capsys):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.debug.maxToStringFields": "200"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        mo.build_master(load_tables(spark, small_dir)).explain("formatted")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    steps = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
+    assert len(steps) > 5 and sum("review_comment_message" in step for step in steps) == 1
