@@ -4,7 +4,8 @@ topics of negative reviews, distinguishing terms and a comment-only classifier."
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +77,16 @@ def _doc_key() -> F.Column:
     return F.concat_ws("|", "review_id", "order_id")
 
 
+def with_term_vectors(docs: DataFrame, weights: DataFrame, size: int) -> DataFrame:
+    """``docs`` with the sparse vector ``features`` of their term weights, all zero for documents without terms."""
+    @F.udf(VectorUDT())
+    def vector(terms):
+        return Vectors.sparse(size, [(t["term_index"], t["weight"]) for t in terms or ()])
+
+    terms = weights.groupBy(*tx.DOC_KEYS).agg(F.collect_list(F.struct("term_index", "weight")).alias("_terms"))
+    return docs.join(terms, list(tx.DOC_KEYS), "left").withColumn("features", vector("_terms")).drop("_terms")
+
+
 def fit_text_classifier(spark: SparkSession, data_dir: str, c: float = 1.0, seed: int = 42):
     """Balanced L2 logistic regression on 1-2-gram TF-IDF (3,000 terms, min_df 5) fitted on
     training documents; returns (test predictions, model, vocabulary)."""
@@ -90,12 +101,7 @@ def fit_text_classifier(spark: SparkSession, data_dir: str, c: float = 1.0, seed
     vocab = checkpoint(spark, tx.fit_vocabulary(train_terms, n_train, 3000, 5))
     size = max(vocab.count(), 1)
     weights = tx.apply_tfidf(terms, vocab)
-    sparse = weights.groupBy(*tx.DOC_KEYS).agg(F.map_from_entries(F.collect_list(
-        F.struct("term_index", "weight"))).alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
-    feats = sparse.select(*tx.DOC_KEYS, array_to_vector(dense).alias("features"))
-    zero = array_to_vector(F.array_repeat(F.lit(0.0), size))
-    data = docs.join(feats, list(tx.DOC_KEYS), "left").withColumn("features", F.coalesce("features", zero))
+    data = with_term_vectors(docs.select(*tx.DOC_KEYS, "label", "split"), weights, size)
     cw = fe.class_weights(train, "label").select("label", "weight")
     data = checkpoint(spark, data.join(F.broadcast(cw), "label", "left"))
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=1000,

@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from orderlens.operators import evaluation as ev
@@ -148,3 +149,12 @@ def test_nmf_laws(spark, small_dir):
     assert h.where("weight < 0").count() == 0
     assert losses[-1] < x_sq
     assert all(b <= a + 1e-9 for a, b in zip(losses, losses[1:]))
+
+
+def test_term_vectors_hold_only_the_terms_of_a_document(spark):
+    docs = spark.createDataFrame([("r1", "o1", 1), ("r2", "o2", 0)], "review_id string, order_id string, label int")
+    weights = spark.createDataFrame([("r1", "o1", 2990, 0.6), ("r1", "o1", 7, 0.8)],
+                                    "review_id string, order_id string, term_index int, weight double")
+    found = {r.review_id: r.features for r in text_jobs.with_term_vectors(docs, weights, 3000).collect()}
+    assert found == {"r1": Vectors.sparse(3000, {7: 0.8, 2990: 0.6}), "r2": Vectors.sparse(3000, {})}
+    assert [len(found[r].indices) for r in ("r1", "r2")] == [2, 0]
