@@ -158,3 +158,10 @@ def test_term_vectors_hold_only_the_terms_of_a_document(spark):
     found = {r.review_id: r.features for r in text_jobs.with_term_vectors(docs, weights, 3000).collect()}
     assert found == {"r1": Vectors.sparse(3000, {7: 0.8, 2990: 0.6}), "r2": Vectors.sparse(3000, {})}
     assert [len(found[r].indices) for r in ("r1", "r2")] == [2, 0]
+
+
+def test_stored_feature_rows_hold_only_what_features_need(spark, small_dir):
+    rows, *_ = feature_jobs.feature_inputs(spark, small_dir)
+    assert "customer_city" not in rows.columns and set(rows.columns) == set(fe.FEATURE_INPUTS)
+    assert feature_jobs._train_rows(spark, small_dir, ("payment_type",)).columns == [
+        "order_id", "is_negative_review", "payment_type", "split"]
