@@ -12,10 +12,9 @@ Four coordinates make a band. Documents that agree in a band are candidates, and
 is first compared with the band's centre, the member that shares most bands with others.
 The exact similarity of each pair decides, and linked documents form classes. Members of
 a band that are still in different classes may be similar to each other though not to
-their centre. They meet by their rarest shingles, those that the centre lacks first, of
-which two similar texts always share one. One member of each such shingle becomes its new
-centre, and so on as long as that joins classes. So no two members are compared unless
-one is a centre, and a group of any size takes work in proportion to its members.
+their centre. Those outside the centre's class are therefore compared with all members of
+the same centre, block by block, by counting the shingles that each two have in common.
+No row is made for a pair, and a task returns only which classes are one.
 
 Texts are compared by their lower-case words. Texts of fewer than five words have their
 words as the only shingle, and texts without words are alike only if identical. Null
@@ -25,12 +24,11 @@ counts as an empty text. Rows that repeat an id are one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
@@ -45,6 +43,9 @@ BANDS, BAND_WIDTH = 24, 4
 #: Texts are cut into shingles in groups of about this many characters, which bounds a task's memory.
 GROUP_CHARS = 1 << 17
 
+#: Shingles of one block of members; a task compares two blocks at a time.
+BLOCK_SHINGLES = 1 << 19
+
 
 def shingle_units(texts: list[str], words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Each text's shingles as 64-bit hashes, the n-th occurrence of one with a hash of its own.
@@ -138,27 +139,15 @@ def each_shingles(texts: pd.Series) -> Iterator[np.ndarray]:
         yield from np.split(units, bounds[1:-1])
 
 
-def _leading(size: Column | int, share: float) -> Column | int:
-    """How many of a text's first shingles hold one of any ``share`` of them."""
-    least = size * share - 1e-9
-    return size - (F.ceil(least) if isinstance(size, Column) else ceil(least)) + 1
-
-
-def compared_texts(similarity: float):
-    """Function of two text columns: their weighted Jaccard similarity, and the first text's size and rarest shingles.
-
-    Shingles that the second text lacks count as rarer than those it has. A longer text with
-    at least ``similarity`` to a third one has one of these in common with it.
-    """
-    @F.pandas_udf("similarity double, size int, rarest array<long>")
+def compared_texts():
+    """Function of two text columns: their weighted Jaccard similarity, and the number of the first text's shingles."""
+    @F.pandas_udf("similarity double, size int")
     def compare(texts: pd.Series, others: pd.Series) -> pd.DataFrame:
         out = []
         for own, other in zip(each_shingles(texts), each_shingles(others)):
-            common = np.isin(own, other, assume_unique=True)
-            both = int(common.sum())
-            rarest = own[np.lexsort((own, common))][:_leading(len(own), similarity)]
-            out.append((both / max(1, len(own) + len(other) - both), len(own), rarest.view(np.int64)))
-        return pd.DataFrame(out, columns=["similarity", "size", "rarest"])
+            both = int(np.isin(own, other, assume_unique=True).sum())
+            out.append((both / max(1, len(own) + len(other) - both), len(own)))
+        return pd.DataFrame(out, columns=["similarity", "size"])
 
     return compare
 
@@ -179,8 +168,8 @@ def candidate_pairs(spark: SparkSession, banded: DataFrame) -> DataFrame:
             .filter("centre != doc_id").select("centre", "doc_id").distinct())
 
 
-def compared_pairs(spark: SparkSession, docs: DataFrame, pairs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(centre, doc_id, similarity, size, rarest) of each pair, as ``compared_texts`` has them.
+def compared_pairs(spark: SparkSession, docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """(centre, doc_id, similarity, size) of each pair, as ``compared_texts`` has them.
 
     Each text goes to its centres, where it meets the centre's own text. Texts outside
     all pairs are mostly sorted out where they are read.
@@ -190,83 +179,79 @@ def compared_pairs(spark: SparkSession, docs: DataFrame, pairs: DataFrame, simil
     placed = stored(spark, texts.join(members, "doc_id").select("centre", "doc_id", "text"), "candidate-texts")
     centres = placed.filter("doc_id = centre").select("centre", F.col("text").alias("other"))
     compared = placed.filter("doc_id != centre").join(centres, "centre")
-    return compared.select("centre", "doc_id", compared_texts(similarity)("text", "other").alias("found")).select(
+    return compared.select("centre", "doc_id", compared_texts()("text", "other").alias("found")).select(
         "centre", "doc_id", "found.*")
 
 
-def undecided_members(spark: SparkSession, compared: DataFrame, classes: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """(key, doc_id, class_id, to_centre, size, leads) of members of one centre in different classes, by their rarest shingles.
+def undecided_members(spark: SparkSession, compared: DataFrame, classes: DataFrame, similarity: float = SIMILARITY,
+                      block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """(centre, asking, asked, doc_id, class_id, asks, answers): the blocks in which members of a centre are compared.
 
-    Members that can't be similar to any such member, because their distances to the centre
-    differ by more than two similar texts' can, are left out. ``leads`` marks the shingles of
-    which a longer text that is similar must have one.
+    Members outside the centre's class ask, and all members answer. Each asking block meets
+    each answering one. Members of the centre's class are left out if they are so near to it
+    that nobody outside can be similar to them.
     """
-    reach = 1 - similarity + 1e-9
     own = classes.toDF("doc_id", "class_id")
     middle = classes.toDF("centre", "centre_class")
-    members = stored(spark, compared.select("centre", "doc_id", F.col("similarity").alias("to_centre"))
-                     .join(own, "doc_id", "left").join(middle, "centre", "left")
-                     .select("centre", "doc_id", "to_centre", F.coalesce("class_id", "doc_id").alias("class_id"),
-                             F.coalesce("centre_class", "centre").alias("centre_class")), "centre-members")
-    outside = F.col("class_id") != F.col("centre_class")
-    centres = stored(spark, members.groupBy("centre").agg(F.count("*").alias("n"), F.max(F.when(outside, F.col("to_centre"))).alias("nearest"))
-                     .filter("n > 1 and nearest is not null"), "open-centres")
-    # Members in the centre's class matter only if they are far enough from it to reach one outside.
-    undecided = stored(spark, attach_groups(members, centres, ["centre"], "n", max(1, members.count()))
-                       .filter(outside | (F.col("to_centre") <= F.col("nearest") + reach))
-                       .select("centre", "doc_id", "to_centre", "class_id"), "undecided-members")
-    shingles = (likely_members(spark, compared.drop("similarity"), undecided, "doc_id").join(undecided, ["centre", "doc_id"])
-                .select("doc_id", "class_id", "to_centre", "size", "centre", F.posexplode("rarest").alias("place", "shingle"))
-                .select(F.xxhash64("centre", "shingle").alias("key"), "doc_id", "class_id", "to_centre", "size",
-                        (F.col("place") < _leading(F.col("size"), 2 * similarity / (1 + similarity))).alias("leads")))
-    return _in_several_classes(spark, stored(spark, shingles, "rare-shingles"))
-
-
-def _in_several_classes(spark: SparkSession, members: DataFrame) -> DataFrame:
-    """The members whose shingle still occurs in more than one class."""
-    shingles = members.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.count("*").alias("n"))
-    shared = stored(spark, shingles.filter("low != high").select("key", "n"), "shared-shingles")
-    return stored(spark, attach_groups(likely_members(spark, members, shared, "key"), shared, ["key"], "n", max(1, members.count()))
-                  .drop("n"), "shingle-members")
-
-
-def pairs_with_new_centres(spark: SparkSession, members: DataFrame, similarity: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
-    """(centre, doc_id) of the members of each shingle and one of them, its new centre; and all members but the new centres.
-
-    The centre is the member with most shingles here, so that a text is the centre of many
-    shingles at once. A pair is left out if the sizes or the distances to the old centre
-    differ too much for similar texts.
-    """
-    company = members.groupBy("doc_id").agg(F.count("*").alias("company"))
-    own = F.struct("doc_id", "class_id", "to_centre", "size", "leads")
-    centres = stored(spark, members.join(company, "doc_id").groupBy("key").agg(
-        F.count("*").alias("n"), F.max_by(own, F.struct("company", -F.col("doc_id"))).alias("new")), "shingle-centres")
-    met = stored(spark, attach_groups(members, centres, ["key"], "n", max(1, members.count())).drop("n"), "centred-members")
-    shorter = F.when(F.struct("size", "doc_id") < F.struct("new.size", "new.doc_id"), F.col("leads")).otherwise(F.col("new.leads"))
-    pairs = met.filter((F.col("class_id") != F.col("new.class_id")) & shorter
-                       & (F.least("size", "new.size") >= F.greatest("size", "new.size") * similarity - 1e-9)
-                       & (F.abs(F.col("to_centre") - F.col("new.to_centre")) <= 1 - similarity + 1e-9))
-    return (pairs.select(F.col("new.doc_id").alias("centre"), "doc_id").distinct(),
-            met.filter("doc_id != new.doc_id").drop("new"))
+    members = stored(spark, compared.join(own, "doc_id", "left").join(middle, "centre", "left").select(
+        "centre", "doc_id", "similarity", "size", F.coalesce("class_id", "doc_id").alias("class_id"),
+        (F.coalesce("class_id", "doc_id") != F.coalesce("centre_class", "centre")).alias("asks")), "centre-members")
+    blocks = lambda size: F.greatest(F.ceil(F.sum(size) / block_shingles), F.lit(1)).cast("int")
+    centres = stored(spark, members.groupBy("centre").agg(
+        F.count("*").alias("n"), F.max(F.when(F.col("asks"), F.col("similarity"))).alias("nearest"),
+        blocks(F.when(F.col("asks"), F.col("size"))).alias("asking_blocks"), blocks("size").alias("asked_blocks"))
+        .filter("n > 1 and nearest is not null"), "open-centres")
+    # Distances obey the triangle inequality, and two similar texts are at most 1 - similarity apart.
+    near = F.col("similarity") <= F.col("nearest") + (1 - similarity + 1e-9)
+    place = F.xxhash64("doc_id")
+    placed = (attach_groups(members, centres, ["centre"], "n", max(1, members.count())).filter(F.col("asks") | near)
+              .withColumn("own_asking", F.when(F.col("asks"), F.pmod(place, "asking_blocks").cast("int")))
+              .withColumn("own_asked", F.pmod(place, "asked_blocks").cast("int")))
+    answering = F.transform(F.sequence(F.lit(0), F.col("asking_blocks") - 1),
+                            lambda i: F.struct(i.alias("asking"), F.col("own_asked").alias("asked")))
+    asking = F.transform(F.sequence(F.lit(0), F.col("asked_blocks") - 1),
+                         lambda i: F.struct(F.col("own_asking").alias("asking"), i.alias("asked")))
+    met = placed.withColumn("met", F.explode(F.when(F.col("asks"), F.array_union(answering, asking)).otherwise(answering)))
+    return stored(spark, met.select(
+        "centre", "met.asking", "met.asked", "doc_id", "class_id",
+        (F.col("asks") & (F.col("met.asking") == F.col("own_asking"))).alias("asks"),
+        (F.col("met.asked") == F.col("own_asked")).alias("answers")), "undecided-members")
+
+
+def same_classes(members: pd.DataFrame, similarity: float = SIMILARITY) -> pd.DataFrame:
+    """(a, b) of classes that are one, as a member that asks is similar to one that answers; fewer rows than classes."""
+    parts = list(each_shingles(members["text"]))
+    size = np.array([len(part) for part in parts])
+    answers, label = members["answers"].to_numpy(), members["class_id"].to_numpy().copy()
+    # For each shingle, the answering members that have it.
+    names, unit = np.unique(np.concatenate(parts), return_inverse=True)
+    bounds, holder = np.concatenate(([0], np.cumsum(size))), np.repeat(np.arange(len(size)), size)
+    held = np.flatnonzero(answers[holder])
+    held = held[np.argsort(unit[held], kind="stable")]
+    first, holder = np.searchsorted(unit[held], np.arange(len(names) + 1)), holder[held]
+    for row in np.flatnonzero(members["asks"]):
+        own = unit[bounds[row]:bounds[row + 1]]
+        count = first[own + 1] - first[own]
+        ends = np.cumsum(count)
+        at = np.arange(count.sum()) + np.repeat(first[own] - ends + count, count)
+        both = np.bincount(holder[at], minlength=len(size))
+        linked = np.unique(label[(both / np.maximum(1, size[row] + size - both) >= similarity) & answers])
+        if len(linked) and (len(linked) > 1 or linked[0] != label[row]):
+            linked = np.append(linked, label[row])
+            label[np.isin(label, linked)] = linked.min()
+    found = pd.DataFrame({"a": members["class_id"].to_numpy(), "b": label})
+    return found[found["a"] != found["b"]].drop_duplicates()
 
 
 def joined_classes(spark: SparkSession, docs: DataFrame, members: DataFrame, classes: DataFrame,
                    similarity: float = SIMILARITY) -> DataFrame:
-    """``classes`` (node, component) with those joined whose members are similar to each other though not to their centre.
-
-    Members are only ever compared with centres, so the work grows with their number, not
-    with the pairs of a group. New centres are chosen as long as the last ones joined classes.
-    """
-    while True:
-        pairs, rest = pairs_with_new_centres(spark, members, similarity)
-        links = stored(spark, compared_pairs(spark, docs, stored(spark, pairs, "new-pairs"), similarity)
-                       .filter(F.col("similarity") >= similarity).select("centre", "doc_id"), "new-links")
-        if links.isEmpty():
-            return classes
-        classes = stored(spark, connected_components(spark, links.union(classes).toDF("a", "b")), "joined-classes")
-        named = rest.join(classes, rest["doc_id"] == classes["node"], "left").withColumn(
-            "class_id", F.coalesce("component", "class_id")).drop("node", "component")
-        members = _in_several_classes(spark, stored(spark, named, "remaining-members"))
+    """``classes`` (node, component) with those joined whose members are similar to each other though not to their centre."""
+    texts = likely_members(spark, docs.select("doc_id", "text"), members, "doc_id").join(members, "doc_id")
+    links = stored(spark, texts.groupBy("centre", "asking", "asked").applyInPandas(
+        lambda rows: same_classes(rows, similarity), "a long, b long"), "same-classes")
+    if links.isEmpty():
+        return classes
+    return connected_components(spark, links.union(classes))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -282,7 +267,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, similarity: float = SI
     firsts = groups.select(F.col("first_id").alias("doc_id"))
     banded = sketched.select("doc_id", "bands").join(firsts, "doc_id", "left_semi")
     pairs = stored(spark, candidate_pairs(spark, banded), "candidate-pairs")
-    compared = stored(spark, compared_pairs(spark, docs, pairs, similarity), "compared-pairs")
+    compared = stored(spark, compared_pairs(spark, docs, pairs), "compared-pairs")
     similar = F.col("similarity") >= similarity
     classes = connected_components(spark, compared.filter(similar).select("centre", "doc_id").toDF("a", "b"))
     members = undecided_members(spark, compared, classes, similarity)

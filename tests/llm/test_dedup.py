@@ -15,7 +15,7 @@ from orderlens.llm.tables import likely_members
 WORDS = [a + b for a in ("ta", "ko", "mi", "re", "su", "lo", "ne", "vi") for b in ("na", "rt", "li", "sk", "om", "ex", "du", "pa")]
 
 
-def prose(seed: int, words: int) -> list[str]:
+def prose(seed: int | str, words: int) -> list[str]:
     return random.Random(seed).choices(WORDS, k=words)
 
 
@@ -107,6 +107,36 @@ def test_similar_members_of_a_template_family_are_linked(spark, documents):
     assert found == {i: i - i % 2 if i < 80 else i for i in texts}
 
 
+def test_a_similar_pair_is_linked_whatever_else_its_members_share(spark, documents):
+    """Each rare shingle that 1 and 2 have in common is also in a text that shares more with others, but is similar to none."""
+    template, second = prose("template", 1000), prose("second", 80)
+    texts = {0: template + prose("centre", 300), 3: template + prose("short", 52),
+             4: template + second + prose("left", 80) + prose("right", 80)}
+    texts |= {i: template + second + prose(f"own {i}", 120) for i in (1, 2)}
+    texts |= {5 + i: template + prose(side, 80) + prose(f"rest {i}", 160) for i, side in enumerate(("left", "right"))}
+    docs = documents([(i, " ".join(words)) for i, words in texts.items()])
+    pairs = spark.createDataFrame([(0, i) for i in texts if i], "centre long, doc_id long")
+    compared = near_dedup.compared_pairs(spark, docs, pairs).persist()
+    assert compared.filter("similarity >= 0.8").isEmpty()
+    classes = spark.createDataFrame([], "node long, component long")
+    members = near_dedup.undecided_members(spark, compared, classes)
+    found = near_dedup.joined_classes(spark, docs, members, classes).collect()
+    assert {r.node: r.component for r in found} == {1: 1, 2: 1}
+
+
+@pytest.mark.parametrize("block_shingles", [1 << 19, 700])
+def test_members_are_compared_over_all_blocks(spark, documents, block_shingles):
+    """Ten pairs of similar texts that are all unlike their common centre."""
+    texts = {i: " ".join(prose(1, 60) + prose(100 + i // 2, 80) + prose(1000 + i, 5)) for i in range(20)}
+    docs = documents([(99, " ".join(prose(1, 60))), *texts.items()])
+    compared = spark.createDataFrame([(99, i, 0.4, 141) for i in texts], "centre long, doc_id long, similarity double, size int")
+    classes = spark.createDataFrame([], "node long, component long")
+    members = near_dedup.undecided_members(spark, compared, classes, block_shingles=block_shingles)
+    assert members.select("asking", "asked").distinct().count() == (1 if block_shingles > 10_000 else 25)
+    found = near_dedup.joined_classes(spark, docs, members, classes).collect()
+    assert {r.node: r.component for r in found} == {i: i - i % 2 for i in texts}
+
+
 def test_filter_before_a_join_loses_no_member(spark):
     rows = spark.range(-20_000, 20_000).withColumnRenamed("id", "doc_id")
     members = rows.filter("doc_id % 7 = 0")
