@@ -1,4 +1,4 @@
-"""Bounded samples of labelled documents for fitting classifiers, and folds by id."""
+"""Labelled documents for fitting classifiers, all or a bounded sample, and folds by id."""
 
 from __future__ import annotations
 
@@ -11,6 +11,15 @@ def fold(folds: int) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds)).cast("int"), F.lit(0))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """(text, label) of all labelled documents that have a text.
+
+    The labelled ids, some 40 bytes each, are broadcast, so that texts are not shuffled.
+    """
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label")).filter("doc_id is not null and label in (0, 1)")
+    return docs.select("doc_id", "text").filter("text != ''").join(F.broadcast(known), "doc_id").select("text", "label")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows_per_class: int) -> DataFrame:
     """(text, size, label) of at most ``rows_per_class`` documents labelled 0 and as many labelled 1.
 

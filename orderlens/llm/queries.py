@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import exact_dedup, language_id, main_text, mixing, near_dedup, packing, quality, toxicity, warc
-from orderlens.llm.labelled import fold, labelled_sample, text_size
+from orderlens.llm.labelled import fold, labelled_sample, labelled_texts, text_size
 
 #: Classifiers learn from all folds but the first of five; language labels from all but the third of four.
 LABEL_FOLDS, LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 5, 4, 2
@@ -26,8 +26,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by language models of the labelled ones."""
     docs = table(spark, data_dir, "documents")
     labels = table(spark, data_dir, "labels").filter(fold(LABEL_FOLDS) != 0)
-    sample = labelled_sample(docs, labels, "toxic", toxicity.ROWS_PER_CLASS)
-    model = toxicity.fit_toxicity(spark, sample)
+    model = toxicity.fit_toxicity(spark, labelled_texts(docs, labels, "toxic"))
     scored = docs.select("doc_id", (fold(LABEL_FOLDS) == 0).alias("held_out"), toxicity.toxicity_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

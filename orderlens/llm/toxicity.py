@@ -7,6 +7,10 @@ classes. A passage that many documents share has one continuation, so its copies
 count as evidence. Words and pairs that are not clearly typical of one class say nothing
 about it; both models take them from the shared counts, so rare words cancel out.
 
+All labelled documents are counted, each text once. Words are 32-bit codes, so that three
+words in a row travel as 12 bytes, and they travel once: where all that follow a pair have
+met, only the sums of each word and the pairs frequent enough to be typical are kept.
+
 A document's score is the probability of a logistic curve over the difference of the two
 log-likelihoods, divided by the length and by its root. Null counts as an empty text;
 texts without known expressions get the score of a difference of 0. Without labelled
@@ -24,42 +28,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import stored
-from orderlens.llm.text_arrays import groups_of_texts, mix, words_of
+from orderlens.llm.text_arrays import groups_of_texts, words_of
 
-#: Absolute discount, and labelled rows of each class.
-DISCOUNT, ROWS_PER_CLASS = 0.75, 10_000
+#: Absolute discount.
+DISCOUNT = 0.75
 
 #: An expression is typical of a class if it is this many times as frequent there, and more by so many standard deviations.
 TIMES, DEVIATIONS = 3.0, 4.0
 
+#: Codes in a pair that stand for the beginning of a text and for any word at all. Words have larger codes.
+BEGINNING, ANY = 0, 1
+
+#: Characters whose equal word triples are counted once before they are sent.
+COUNTED_CHARS = 1 << 22
+
 
 class ToxicityModel(NamedTuple):
-    """Sorted hashes of words and word pairs with their log-likelihood differences, and the logistic curve."""
+    """Sorted codes of word pairs with their log-likelihood differences, and the logistic curve."""
 
-    hashes: np.ndarray
+    pairs: np.ndarray
     differences: np.ndarray
     curve: np.ndarray
 
 
-def pair_hashes(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The word before each word (0 before a text's first), and a hash of the two."""
-    before = np.append(np.uint64(0), hashes[:-1])[:len(hashes)]
-    before[first[:-1][first[:-1] < len(hashes)]] = 0
-    return before, mix(before + mix(hashes + np.uint64(1)))
+def pair_codes(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's code, and that of the pair with the word before: the latter's code in the upper half."""
+    words = np.maximum(hashes >> np.uint64(32), np.uint64(ANY + 1))
+    before = np.append(np.uint64(BEGINNING), words[:-1])[:len(words)]
+    before[first[:-1][first[:-1] < len(words)]] = BEGINNING
+    return words, (before << np.uint64(32)) | words
 
 
-def _triples(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(label, before, word, after) of every three words in a row."""
+def _followed_pairs(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(pair, after) of every three words in a row; the last bit of ``after`` is the label."""
     for batch in rows:
         for label, texts in batch.groupby("label")["text"]:
-            for group in groups_of_texts(texts.tolist()):
-                words = words_of(group)
-                before, pair = pair_hashes(words.hashes, words.first)
-                after = np.append(words.hashes[1:], np.uint64(0))[:len(before)]
-                after[np.append(before[1:] == 0, True)[:len(before)]] = 0
-                _, at = np.unique(mix(pair + after), return_index=True)
-                yield pd.DataFrame({"label": label, **{name: part[at].view(np.int64) for name, part in
-                                                       (("before", before), ("word", words.hashes), ("after", after))}})
+            for group in groups_of_texts(texts.tolist(), COUNTED_CHARS):
+                found = words_of(group)
+                words, pairs = pair_codes(found.hashes, found.first)
+                after = np.append(words[1:], np.uint64(0))[:len(words)]
+                after[np.append(pairs[1:] >> np.uint64(32) == BEGINNING, True)[:len(words)]] = 0
+                after = ((after & np.uint64(0xFFFFFFFE)) | np.uint64(label)).astype(np.uint32)
+                order = np.lexsort((after, pairs))
+                pairs, after = pairs[order], after[order]
+                new = np.append(True, (pairs[1:] != pairs[:-1]) | (after[1:] != after[:-1]))[:len(pairs)]
+                yield pd.DataFrame({"pair": pairs[new].view(np.int64), "after": after[new].view(np.int32)})
 
 
 def _typical(toxic: Column, ordinary: Column, toxic_total: float, ordinary_total: float) -> Column:
@@ -71,20 +84,42 @@ def _typical(toxic: Column, ordinary: Column, toxic_total: float, ordinary_total
             & (F.abs(toxic - expected) > F.lit(DEVIATIONS) * F.sqrt(expected * F.lit(1 - share) + F.lit(1.0))))
 
 
-def fit_toxicity(spark: SparkSession, sample: DataFrame) -> ToxicityModel:
-    """Fit the two models to a bounded sample of labelled texts (text, label)."""
-    counts = sample.groupBy("label").count().collect()
-    rows = {r["label"]: r["count"] for r in counts}
+def _counts(spark: SparkSession, texts: DataFrame) -> DataFrame:
+    """(before, word, toxic, ordinary, toxic_next, ordinary_next) of frequent pairs, of words and of contexts.
+
+    A pair has the number of different words after it in each class. A word, where ``before``
+    is ``ANY``, has that of different words before it. A context, where ``word`` is ``ANY``, has
+    the sum of its pairs' numbers and, as ``_next``, the number of different words after it.
+    """
+    followed = texts.select("text", "label").mapInPandas(_followed_pairs, "pair long, after int").repartition("pair").distinct()
+    is_toxic = F.col("after").bitwiseAND(1)
+    pairs = followed.groupBy("pair").agg(F.sum(is_toxic).alias("toxic"), F.sum(1 - is_toxic).alias("ordinary"))
+    names = "toxic", "ordinary", "toxic_next", "ordinary_next"
+
+    def part(pair: Column, *counts: Column) -> Column:
+        return F.struct(pair.alias("pair"), *(c.cast("long").alias(name) for name, c in zip(names, counts)))
+
+    sums, present, none = (F.col("toxic"), F.col("ordinary")), (F.col("toxic") > 0, F.col("ordinary") > 0), (F.lit(0), F.lit(0))
+    before, word = F.shiftrightunsigned("pair", 32), F.col("pair").bitwiseAND(0xFFFFFFFF)
+    # An expected count lies between 0 and the sum of both, so pairs that are rare in both classes can't be typical.
+    parts = F.array(part(F.shiftleft(before, 32) + ANY, *sums, *present), part(word + F.lit(ANY << 32), *present, *none),
+                    F.when(F.greatest(*sums) > DEVIATIONS, part(F.col("pair"), *sums, *none)))
+    each = pairs.select(F.explode(parts).alias("part")).filter("part is not null").select("part.*")
+    counts = each.groupBy("pair").agg(*(F.sum(c).cast("double").alias(c) for c in names))
+    return stored(spark, counts.select(before.alias("before"), word.alias("word"), *names), "word-counts")
+
+
+def fit_toxicity(spark: SparkSession, texts: DataFrame) -> ToxicityModel:
+    """Fit the two models to labelled texts (text, label)."""
+    rows = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     if not rows.get(0) or not rows.get(1):
         share = 1 - 1e-9 if rows.get(1) else 1e-9
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([np.log(share / (1 - share)), 0.0, 0.0]))
-    seen = (sample.select("text", "label").mapInPandas(_triples, "label int, before long, word long, after long")
-            .distinct().groupBy("before", "word").agg(F.sum("label").cast("double").alias("toxic"),
-                                           F.sum(1 - F.col("label")).cast("double").alias("ordinary")))
-    seen = stored(spark, seen, "word-pairs")
     kinds = ("toxic", "ordinary")
-    follows = stored(spark, seen.groupBy("word").agg(
-        *(F.sum((F.col(c) > 0).cast("double")).alias(c) for c in kinds)), "continuations")
+    counts = _counts(spark, texts)
+    follows = counts.filter(F.col("before") == ANY).select("word", *kinds)
+    contexts = counts.filter(F.col("word") == ANY).select(
+        "before", *(F.col(c).alias(f"{c}_all") for c in kinds), *(f"{c}_next" for c in kinds))
     totals = follows.agg(*(F.sum(c).alias(c) for c in kinds),
                          *(F.sum((F.col(c) > 0).cast("double")).alias(f"{c}_words") for c in kinds)).first()
     all_contexts = totals["toxic"] + totals["ordinary"]
@@ -95,10 +130,9 @@ def fit_toxicity(spark: SparkSession, sample: DataFrame) -> ToxicityModel:
     words = follows.filter(_typical(F.col("toxic"), F.col("ordinary"), totals["toxic"], totals["ordinary"]))
     words = words.select("word", chance["toxic"].alias("p_toxic"), chance["ordinary"].alias("p_ordinary"))
 
-    sums = seen.agg(*(F.sum(c).alias(c) for c in kinds)).first()
-    typical_pairs = seen.filter(_typical(F.col("toxic"), F.col("ordinary"), sums["toxic"], sums["ordinary"]))
-    contexts = seen.groupBy("before").agg(*(F.sum(c).alias(f"{c}_all") for c in kinds),
-                                          *(F.sum((F.col(c) > 0).cast("double")).alias(f"{c}_next") for c in kinds))
+    sums = contexts.agg(*(F.sum(f"{c}_all").alias(c) for c in kinds)).first()
+    typical_pairs = counts.filter((F.col("before") != ANY) & (F.col("word") != ANY)).filter(
+        _typical(F.col("toxic"), F.col("ordinary"), sums["toxic"], sums["ordinary"])).select("before", "word", *kinds)
     below = follows.select("word", *(p.alias(f"p_{c}") for c, p in chance.items()))
     joined = typical_pairs.join(contexts, "before").join(below, "word")
 
@@ -107,26 +141,37 @@ def fit_toxicity(spark: SparkSession, sample: DataFrame) -> ToxicityModel:
         # A context that the class never saw leaves all to the word alone.
         return F.when(F.col(f"{c}_all") > 0, (count + left * F.col(f"p_{c}")) / F.col(f"{c}_all")).otherwise(F.col(f"p_{c}"))
 
-    found = words.select("word", F.lit(None).cast("long").alias("before"), F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("d"))
-    found = found.union(joined.select("word", "before", F.log(after("toxic") / after("ordinary")).alias("d"))).toPandas()
-    word = found["word"].to_numpy(np.int64).view(np.uint64)
-    single = found["before"].isna().to_numpy()
-    before = found["before"].astype("Int64").fillna(0).to_numpy(np.int64).view(np.uint64)
-    hashes = np.where(single, word, mix(before + mix(word + np.uint64(1))))
-    order = np.argsort(hashes)
-    model = ToxicityModel(hashes[order], found["d"].to_numpy(float)[order], np.zeros(3))
-    measured = sample.select("label", _evidence(model)("text").alias("e")).select("label", "e.*").toPandas()
-    return model._replace(curve=fit_logistic(measured[["by_length", "by_root"]].to_numpy(float), measured["label"].to_numpy(float)))
-
-
-def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 30) -> np.ndarray:
-    """Intercept and weights of a ridge logistic regression, by Newton's method."""
-    x = np.column_stack((np.ones(len(x)), x))
-    weights, penalty = np.zeros(x.shape[1]), ridge * np.eye(x.shape[1]) * 1e-3
+    found = words.select(F.lit(ANY).cast("long").alias("before"), "word", F.log(F.col("p_toxic") / F.col("p_ordinary")).alias("d"))
+    found = found.union(joined.select("before", "word", F.log(after("toxic") / after("ordinary")).alias("d"))).toPandas()
+    pairs = (found["before"].to_numpy(np.uint64) << np.uint64(32)) | found["word"].to_numpy(np.uint64)
+    order = np.argsort(pairs)
+    model = ToxicityModel(pairs[order], found["d"].to_numpy(float)[order], np.zeros(3))
+    measured = texts.select("label", F.xxhash64("text").alias("copy"), _evidence(model)("text").alias("e"))
+    measured = stored(spark, measured.select("label", "copy", "e.*").dropDuplicates(["label", "copy"]), "evidence")
+    return model._replace(curve=fit_logistic(measured, ("by_length", "by_root")))
+
+
+def fit_logistic(rows: DataFrame, inputs: tuple[str, ...], ridge: float = 1.0, steps: int = 30) -> np.ndarray:
+    """Intercept and weights of a ridge logistic regression of ``label``, by Newton's method.
+
+    In each step every task sends the sums of its rows, a few numbers.
+    """
+    size = len(inputs) + 1
+    weights, penalty = np.zeros(size), ridge * np.eye(size) * 1e-3
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        change = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty, x.T @ (y - p) - penalty @ weights)
-        weights = weights + np.clip(change, -20, 20)
+        def sums(batches: Iterator[pd.DataFrame], weights: np.ndarray = weights) -> Iterator[pd.DataFrame]:
+            total = np.zeros((size, size + 1))
+            for batch in batches:
+                x = np.column_stack((np.ones(len(batch)), batch[list(inputs)].to_numpy(float)))
+                p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+                total += np.column_stack(((x * (p * (1 - p))[:, None]).T @ x, x.T @ (batch["label"].to_numpy(float) - p)))
+            yield pd.DataFrame({"total": [total.ravel()]})
+
+        total = sum(np.array(r["total"]) for r in rows.mapInPandas(sums, "total array<double>").collect()).reshape(size, size + 1)
+        change = np.clip(np.linalg.solve(total[:, :-1] + penalty, total[:, -1] - penalty @ weights), -20, 20)
+        weights = weights + change
+        if np.abs(change).max() < 1e-10:
+            break
     return weights
 
 
@@ -137,21 +182,21 @@ def evidence(model: ToxicityModel, texts: list[str]) -> np.ndarray:
         words = words_of(group)
         total, count = np.zeros(len(group)), np.diff(words.first)
         text = np.repeat(np.arange(len(group)), count)
-        _, pairs = pair_hashes(words.hashes, words.first)
+        codes, pairs = pair_codes(words.hashes, words.first)
         # A pair in the model replaces its word.
         value, known = _look_up(model, pairs)
-        alone, _ = _look_up(model, words.hashes)
+        alone, _ = _look_up(model, codes | np.uint64(ANY << 32))
         total += np.bincount(text, np.where(known, value, alone), len(group))
         length = np.maximum(count, 1)
         out.append(np.column_stack((total / length, total / np.sqrt(length))))
     return np.concatenate(out) if out else np.zeros((0, 2))
 
 
-def _look_up(model: ToxicityModel, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    if not len(model.hashes):
-        return np.zeros(len(hashes)), np.zeros(len(hashes), bool)
-    at = np.minimum(np.searchsorted(model.hashes, hashes), len(model.hashes) - 1)
-    known = model.hashes[at] == hashes
+def _look_up(model: ToxicityModel, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(model.pairs):
+        return np.zeros(len(pairs)), np.zeros(len(pairs), bool)
+    at = np.minimum(np.searchsorted(model.pairs, pairs), len(model.pairs) - 1)
+    known = model.pairs[at] == pairs
     return np.where(known, model.differences[at], 0.0), known
 
 

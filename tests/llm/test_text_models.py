@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from orderlens.llm import language_id, quality, queries, syncmers, toxicity
-from orderlens.llm.labelled import fold, labelled_sample
+from orderlens.llm.labelled import fold, labelled_sample, labelled_texts
 from orderlens.llm.text_arrays import code_points, words_of
 
 SYLLABLES = ["ba", "de", "ki", "lo", "mu", "ra", "se", "ti", "vo", "nu"]
@@ -74,6 +74,19 @@ def test_toxicity_on_held_out_texts(spark, toxic_rows):
     assert np.mean([(r.score >= 0.5) == r.label for r in rows]) > 0.98
 
 
+def test_toxicity_counts_all_labelled_texts(spark, documents):
+    docs = documents([(i, f"one two {'three' if i % 2 else 'four'} {i}") for i in range(21_000)] + [(21_000, None), (21_001, "")])
+    labels = docs.select("doc_id", (docs["doc_id"] % 2).cast("int").alias("toxic"))
+    texts = labelled_texts(docs, labels, "toxic")
+    assert texts.count() == 21_000
+    counts = toxicity._counts(spark, texts.union(texts))
+    # Copies add nothing. Each number follows one of two words, which both follow "two".
+    found = {(r.before == toxicity.ANY, r.word == toxicity.ANY, r.toxic, r.ordinary)
+             for r in counts.filter("toxic + ordinary > 2").collect()}
+    assert found == {(False, False, 10_500, 0), (False, False, 0, 10_500), (False, True, 10_500, 0), (False, True, 0, 10_500),
+                     (False, True, 10_500, 10_500)}
+
+
 def test_toxicity_without_one_class(spark):
     for labels, expected in (([1, 1], 1), ([0], 0), ([], 0)):
         model = toxicity.fit_toxicity(spark, spark.createDataFrame([("a b", y) for y in labels], "text string, label int"))
