@@ -1,6 +1,8 @@
 """Evaluation, features, scoring, text and model laws on small exports and made-up rows."""
 from __future__ import annotations
 
+import statistics
+
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from orderlens.operators import evaluation as ev
 from orderlens.operators import features as fe
 from orderlens.operators import scoring as sc
 from orderlens.operators import text as tx
+from orderlens.operators.ranking import column_medians
 from orderlens.operators.smote import smote
 from orderlens.plans import feature_jobs, scoring_jobs, text_jobs
 
@@ -67,6 +70,19 @@ def test_medians_encoding_scaling(spark):
     assert sd == pytest.approx(1.1180, abs=1e-4)
 
 
+def test_medians_are_exact_however_values_repeat(spark):
+    df = spark.range(20_001).select(
+        F.rand(1).alias("spread"), (F.col("id") % 3 == 0).cast("int").alias("flag"), F.lit(None).cast("double").alias("empty"),
+        F.when(F.col("id") < 20_000, F.col("id")).alias("even"), F.when(F.rand(2) < 0.3, F.col("id") % 7).alias("few")).cache()
+    wanted = {c: statistics.median(v) for c in df.columns if (v := [r[0] for r in df.select(c).dropna().collect()])}
+    assert column_medians(df, tuple(df.columns)) == wanted
+
+
+def test_encodings_are_read_in_one_task(spark):
+    levels = spark.range(1000).selectExpr("cast(id % 20 AS string) AS a", "cast(id % 7 AS string) AS b", "cast(id % 2 AS int) AS is_negative_review")
+    assert fe.fit_target_encoding(levels, ("a", "b")).rdd.getNumPartitions() == 1
+
+
 def test_smote_balances_between_minority_rows(spark):
     # Made-up training rows: 8 majority, 3 minority points on a line.
     rows = [(f"n{i}", 0, [float(i), 0.0]) for i in range(8)] + [(f"p{i}", 1, [10.0 + i, 1.0]) for i in range(3)]
